@@ -90,3 +90,79 @@ def trending_quarantine(raw: DataFrame) -> DataFrame:
     """Raw feed records whose non-empty release date does not parse."""
     _, failed = _release_date(raw)
     return raw.where(failed).withColumn("field", F.lit("release_date")).withColumn("value", F.col("release_date"))
+
+
+# -- reference SQL (DuckDB dialect, over the landed tables as views) ---------------
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_MISSING_SQL = _sql_list(tx.MISSING_MARKERS)
+_EDGE_CHARS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _missing_sql(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_MISSING_SQL}) THEN NULL ELSE {col} END"
+
+
+def _bigint_sql(text: str) -> str:
+    trimmed = f"trim({text}, {_EDGE_CHARS_SQL})"
+    return f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END"
+
+
+def _date_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST(TRY_STRPTIME({text}, '%Y-%m-%d') AS DATE) END")
+
+
+# Cleaned chart text per raw row, before typing.
+CHART_TEXT_STEPS_SQL = f"""
+SELECT snapshot_day, rank AS raw_rank, title AS raw_title, distributor AS raw_distributor,
+       total_revenue AS raw_total_revenue, date_total_revenue AS raw_date_total_revenue,
+       theatre_count AS raw_theatre_count,
+       replace({_missing_sql('rank')}, ',', '') AS rank_t,
+       replace(replace({_missing_sql('title')}, chr(10) || '2022 Re-release', ''), ',', '') AS title_t,
+       replace({_missing_sql('distributor')}, ',', '') AS distributor_t,
+       replace(replace({_missing_sql('total_revenue')}, '$', ''), ',', '') AS total_revenue_t,
+       replace({_missing_sql('date_total_revenue')}, ',', '') AS date_total_revenue_t,
+       replace(replace({_missing_sql('theatre_count')}, '-', '0'), ',', '') AS theatre_count_t
+FROM box_office_rows
+"""
+
+# The formatted chart table computed from the raw rows.
+FORMATTED_BOX_OFFICE_SQL = f"""
+SELECT snapshot_day, {_bigint_sql('rank_t')} AS rank, title_t AS title, distributor_t AS distributor,
+       {_bigint_sql('total_revenue_t')} AS total_revenue,
+       {_date_sql('date_total_revenue_t')} AS date_total_revenue,
+       {_bigint_sql('theatre_count_t')} AS theatre_count
+FROM ({CHART_TEXT_STEPS_SQL})
+"""
+
+# The formatted feed table computed from the raw records.
+FORMATTED_TRENDING_SQL = f"""
+SELECT snapshot_day, id, original_title, original_language, overview,
+       {_date_sql("NULLIF(release_date, '')")} AS release_date,
+       popularity, vote_average, vote_count, genre_ids, adult, video, media_type, poster_path, backdrop_path
+FROM trending_records
+"""
+
+# Every raw chart value that cannot be typed, one row per failing field.
+INVALID_CHART_VALUES_SQL = f"""
+WITH s AS ({CHART_TEXT_STEPS_SQL}),
+f AS (
+  SELECT s.*, 'rank' AS field, raw_rank AS value FROM s WHERE rank_t IS NOT NULL AND ({_bigint_sql('rank_t')}) IS NULL
+  UNION ALL
+  SELECT s.*, 'total_revenue', raw_total_revenue FROM s
+   WHERE total_revenue_t IS NOT NULL AND ({_bigint_sql('total_revenue_t')}) IS NULL
+  UNION ALL
+  SELECT s.*, 'theatre_count', raw_theatre_count FROM s
+   WHERE theatre_count_t IS NOT NULL AND ({_bigint_sql('theatre_count_t')}) IS NULL
+  UNION ALL
+  SELECT s.*, 'date_total_revenue', raw_date_total_revenue FROM s
+   WHERE date_total_revenue_t IS NOT NULL AND ({_date_sql('date_total_revenue_t')}) IS NULL)
+SELECT snapshot_day, raw_rank AS rank, raw_title AS title, raw_distributor AS distributor,
+       raw_total_revenue AS total_revenue, raw_date_total_revenue AS date_total_revenue,
+       raw_theatre_count AS theatre_count, field, value
+FROM f
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.rankings import DISTRIBUTOR_REVENUE_CUBE_SQL, MOVIES_BY_RATING_SQL, MOVIES_BY_REVENUE_SQL
+
 TOP_K = 5
 
 
@@ -59,3 +61,34 @@ def distributor_revenue_share(cube: DataFrame) -> DataFrame:
                  .select("snapshot_day", "distributor", "avg_total_revenue",
                          F.when(F.col("_day_sum") != 0,
                                 F.col("avg_total_revenue") / F.col("_day_sum")).alias("revenue_share")))
+
+
+# -- reference SQL (DuckDB dialect, over the landed tables as views) ---------------
+
+DASHBOARD_TOTAL_REVENUE_SQL = f"""
+SELECT snapshot_day, CAST(sum(max_total_revenue) AS BIGINT) AS total_revenue
+FROM ({MOVIES_BY_REVENUE_SQL}) GROUP BY snapshot_day
+"""
+
+TOP_MOVIES_BY_RATING_SQL = f"""
+SELECT snapshot_day, CAST(position AS INTEGER) AS position, original_title, vote_count, vote_average FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_day ORDER BY vote_average DESC NULLS LAST,
+         original_title ASC NULLS LAST, vote_count ASC NULLS LAST) AS position
+  FROM ({MOVIES_BY_RATING_SQL}))
+WHERE position <= {TOP_K} ORDER BY snapshot_day, position
+"""
+
+TOP_DISTRIBUTORS_BY_REVENUE_SQL = f"""
+SELECT snapshot_day, CAST(position AS INTEGER) AS position, distributor, avg_total_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_day ORDER BY avg_total_revenue DESC NULLS LAST,
+         distributor ASC NULLS LAST) AS position
+  FROM ({DISTRIBUTOR_REVENUE_CUBE_SQL}) WHERE is_total = 0)
+WHERE position <= {TOP_K} ORDER BY snapshot_day, position
+"""
+
+DISTRIBUTOR_REVENUE_SHARE_SQL = f"""
+SELECT snapshot_day, distributor, avg_total_revenue,
+       CASE WHEN sum(avg_total_revenue) OVER (PARTITION BY snapshot_day) <> 0
+            THEN avg_total_revenue / sum(avg_total_revenue) OVER (PARTITION BY snapshot_day) END AS revenue_share
+FROM ({DISTRIBUTOR_REVENUE_CUBE_SQL}) WHERE is_total = 0
+"""

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.cleansing import FORMATTED_BOX_OFFICE_SQL, FORMATTED_TRENDING_SQL
+
 CHART_KEY = ("date_total_revenue", "title", "distributor")
 CHART_HISTORY_COLUMNS = CHART_KEY + ("rank", "total_revenue", "theatre_count", "snapshot_day")
 
@@ -86,3 +88,27 @@ def merge_trending_day(history: DataFrame, day_rows: DataFrame) -> DataFrame:
     day = day_rows.select(*[c for c in TRENDING_HISTORY_COLUMNS if c != "first_seen"]) \
                   .withColumn("first_seen", F.col("snapshot_day"))
     return trending_history(history.select(*TRENDING_HISTORY_COLUMNS).unionByName(day))
+
+
+# -- reference SQL (DuckDB dialect, over the landed tables as views) ---------------
+
+CHART_HISTORY_SQL = f"""
+SELECT date_total_revenue, title, distributor, rank, total_revenue, theatre_count, snapshot_day FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY date_total_revenue, title, distributor
+           ORDER BY snapshot_day DESC, total_revenue DESC NULLS LAST, theatre_count DESC NULLS LAST,
+                    rank ASC NULLS LAST) AS rn
+  FROM ({FORMATTED_BOX_OFFICE_SQL}))
+WHERE rn = 1
+"""
+
+TRENDING_HISTORY_SQL = f"""
+SELECT id, snapshot_day, first_seen, original_title, release_date, popularity, vote_average, vote_count FROM (
+  SELECT *, min(snapshot_day) OVER (PARTITION BY id) AS first_seen,
+         row_number() OVER (
+           PARTITION BY id
+           ORDER BY snapshot_day DESC, vote_count DESC NULLS LAST, popularity DESC NULLS LAST,
+                    vote_average DESC NULLS LAST, original_title ASC NULLS LAST, release_date ASC NULLS LAST) AS rn
+  FROM ({FORMATTED_TRENDING_SQL}))
+WHERE rn = 1
+"""

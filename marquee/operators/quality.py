@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
-from marquee.operators.cleansing import box_office_quarantine, chart_text_steps
+from marquee.operators.cleansing import FORMATTED_BOX_OFFICE_SQL, box_office_quarantine, chart_text_steps
 from marquee.schemas import CHART_TEXT_FIELDS
 
 RAW_CHART_COLUMNS = ("snapshot_day",) + CHART_TEXT_FIELDS
@@ -63,3 +63,40 @@ def missing_run_days(raw_chart: DataFrame, raw_feed: DataFrame) -> DataFrame:
                             F.coalesce("has_chart_rows", F.lit(False)).alias("has_chart_rows"),
                             F.coalesce("has_feed_rows", F.lit(False)).alias("has_feed_rows"))
                     .where(~(F.col("has_chart_rows") & F.col("has_feed_rows"))))
+
+
+# -- reference SQL (DuckDB dialect, over the landed tables as views) ---------------
+
+DUPLICATE_CHART_LINES_SQL = """
+SELECT snapshot_day, rank, title, distributor, total_revenue, date_total_revenue, theatre_count,
+       count(*) AS occurrences
+FROM box_office_rows
+GROUP BY snapshot_day, rank, title, distributor, total_revenue, date_total_revenue, theatre_count
+HAVING count(*) > 1
+"""
+
+CHART_REVISIONS_SQL = f"""
+SELECT date_total_revenue, title, distributor, count(DISTINCT snapshot_day) AS runs,
+       min(total_revenue) AS min_total_revenue, max(total_revenue) AS max_total_revenue
+FROM ({FORMATTED_BOX_OFFICE_SQL})
+GROUP BY date_total_revenue, title, distributor
+HAVING min(total_revenue) <> max(total_revenue)
+"""
+
+CHART_DAY_LAG_REPORT_SQL = f"""
+SELECT snapshot_day, chart_day, CAST(snapshot_day - chart_day AS INTEGER) AS lag_days, count(*) AS rows
+FROM (SELECT snapshot_day, date_total_revenue AS chart_day FROM ({FORMATTED_BOX_OFFICE_SQL}))
+GROUP BY snapshot_day, chart_day
+"""
+
+MISSING_RUN_DAYS_SQL = """
+WITH c AS (SELECT DISTINCT snapshot_day FROM box_office_rows),
+     f AS (SELECT DISTINCT snapshot_day FROM trending_records),
+     span AS (SELECT min(d) AS lo, max(d) AS hi FROM (SELECT snapshot_day AS d FROM c UNION ALL
+                                                     SELECT snapshot_day FROM f)),
+     cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS run_day FROM span)
+SELECT run_day, run_day IN (SELECT snapshot_day FROM c) AS has_chart_rows,
+       run_day IN (SELECT snapshot_day FROM f) AS has_feed_rows
+FROM cal
+WHERE NOT (run_day IN (SELECT snapshot_day FROM c) AND run_day IN (SELECT snapshot_day FROM f))
+"""

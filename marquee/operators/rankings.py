@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.cleansing import FORMATTED_BOX_OFFICE_SQL, FORMATTED_TRENDING_SQL
 from marquee.operators.matching import distributor_match_ratings
 
 # Result name -> (search index, lake folder) of each ranking.
@@ -93,3 +94,43 @@ def all_results(box: DataFrame, trending: DataFrame) -> dict[str, DataFrame]:
         "movies_by_theatres": movies_by_theatres(box),
         "distributor_title_counts": distributor_title_counts(box),
     }
+
+
+# -- reference SQL (DuckDB dialect, over the landed tables as views) ---------------
+
+_WITH_FORMATTED = f"WITH box AS ({FORMATTED_BOX_OFFICE_SQL}), trending AS ({FORMATTED_TRENDING_SQL})\n"
+
+MOVIES_BY_RATING_SQL = _WITH_FORMATTED + """
+SELECT snapshot_day, original_title, vote_count, vote_average FROM trending
+ORDER BY snapshot_day, vote_average DESC NULLS LAST, original_title ASC NULLS LAST, vote_count ASC NULLS LAST
+"""
+
+MOVIES_BY_REVENUE_SQL = _WITH_FORMATTED + """
+SELECT snapshot_day, title, max(total_revenue) AS max_total_revenue FROM box GROUP BY snapshot_day, title
+ORDER BY snapshot_day, max_total_revenue DESC NULLS LAST, title ASC NULLS LAST
+"""
+
+MOVIES_BY_THEATRES_SQL = _WITH_FORMATTED + """
+SELECT snapshot_day, title, max(theatre_count) AS max_theatre_count FROM box GROUP BY snapshot_day, title
+ORDER BY snapshot_day, max_theatre_count DESC NULLS LAST, title ASC NULLS LAST
+"""
+
+DISTRIBUTOR_REVENUE_CUBE_SQL = _WITH_FORMATTED + """
+SELECT snapshot_day, distributor, CAST(grouping(distributor) AS INTEGER) AS is_total,
+       avg(total_revenue) AS avg_total_revenue
+FROM box GROUP BY GROUPING SETS ((snapshot_day, distributor), (snapshot_day))
+ORDER BY snapshot_day, avg_total_revenue DESC NULLS LAST, distributor ASC NULLS LAST, is_total
+"""
+
+DISTRIBUTORS_BY_RATING_SQL = _WITH_FORMATTED + """
+SELECT b.snapshot_day, b.distributor, avg(t.vote_average) AS avg_vote_average
+FROM box b JOIN trending t ON b.snapshot_day = t.snapshot_day AND b.title = t.original_title
+GROUP BY b.snapshot_day, b.distributor
+ORDER BY b.snapshot_day, avg_vote_average DESC NULLS LAST, b.distributor ASC NULLS LAST
+"""
+
+DISTRIBUTOR_TITLE_COUNTS_SQL = _WITH_FORMATTED + """
+SELECT snapshot_day, distributor, count(DISTINCT title) AS title_count FROM box
+GROUP BY snapshot_day, distributor
+ORDER BY snapshot_day, count(title) DESC, distributor ASC NULLS LAST
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.cleansing import FORMATTED_BOX_OFFICE_SQL, FORMATTED_TRENDING_SQL
 from marquee.operators.matching import distributor_match_ratings
 
 # Relative standard deviation of the HyperLogLog++ sketch: about 1%, so the
@@ -33,3 +34,21 @@ def distributor_day_summary(box: DataFrame, trending: DataFrame) -> DataFrame:
                        & chart.distributor.eqNullSafe(ratings.distributor), "left")
                  .select(chart.snapshot_day, chart.distributor, "chart_rows", "title_count",
                          "avg_total_revenue", "avg_vote_average"))
+
+
+# -- reference SQL (DuckDB dialect, over the landed tables as views) ---------------
+
+DISTRIBUTOR_DAY_SUMMARY_SQL = f"""
+WITH box AS ({FORMATTED_BOX_OFFICE_SQL}), trending AS ({FORMATTED_TRENDING_SQL}),
+chart AS (
+  SELECT snapshot_day, distributor, count(*) AS chart_rows, count(DISTINCT title) AS title_count,
+         avg(total_revenue) AS avg_total_revenue
+  FROM box GROUP BY snapshot_day, distributor),
+rating AS (
+  SELECT b.snapshot_day, b.distributor, avg(t.vote_average) AS avg_vote_average
+  FROM box b JOIN trending t ON b.snapshot_day = t.snapshot_day AND b.title = t.original_title
+  GROUP BY b.snapshot_day, b.distributor)
+SELECT c.snapshot_day, c.distributor, c.chart_rows, c.title_count, c.avg_total_revenue, r.avg_vote_average
+FROM chart c LEFT JOIN rating r
+  ON c.snapshot_day = r.snapshot_day AND c.distributor IS NOT DISTINCT FROM r.distributor
+"""

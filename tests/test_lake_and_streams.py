@@ -155,3 +155,20 @@ def test_formatting_rules_on_made_up_rows(spark):
     bad = sorted((r.field, r.value) for r in cleansing.box_office_quarantine(raw).collect())
     assert bad == [("date_total_revenue", "bad"), ("rank", "x"), ("total_revenue", "$1,204.50"),
                    ("total_revenue", "—")]
+
+
+def test_stored_histories_merge_day_by_day(spark):
+    from marquee.plans import histories
+
+    box = jobs.format_box_office(spark, data_dir(ODD))
+    trending = jobs.format_trending(spark, data_dir(ODD))
+    days = sorted(r[0] for r in box.select("snapshot_day").distinct().collect())[:6]
+    lake = Lake(tempfile.mkdtemp(prefix="marquee-test-history-"))
+    for d in days + [days[2]]:
+        histories.merge_chart_history_day(spark, lake, box.where(F.col("snapshot_day") == d))
+        histories.merge_trending_history_day(spark, lake, trending.where(F.col("snapshot_day") == d))
+    want_chart = history.chart_history(box.where(F.col("snapshot_day").isin(days)))
+    want_trending = history.trending_history(trending.where(F.col("snapshot_day").isin(days)))
+    assert as_multiset(spark_rows(histories.read_chart_history(spark, lake))) == as_multiset(spark_rows(want_chart))
+    assert as_multiset(spark_rows(histories.read_trending_history(spark, lake))) == \
+        as_multiset(spark_rows(want_trending))

@@ -19,6 +19,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keyed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in the checkpoint folder, dealt by ``key``, so that later joins on it don't move it again."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartition(partitions, key))
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -26,9 +26,10 @@ TRENDING_HISTORY_COLUMNS = ("id", "snapshot_day", "first_seen", "original_title"
                             "popularity", "vote_average", "vote_count")
 
 
-def _prefer_high(c: Column, name: str) -> list[Column]:
-    # Ascending (is-null, negated value): present values first, largest first.
-    return [c.isNull().alias(f"{name}_missing"), (-c).alias(f"{name}_neg")]
+def _prefer_high(c: Column, name: str, whole: bool = True) -> list[Column]:
+    # Ascending (is-null, reversed value): present values first, largest first. Unlike
+    # negation, the complement of a whole number exists for the smallest one too.
+    return [c.isNull().alias(f"{name}_missing"), (F.bitwise_not(c) if whole else -c).alias(f"{name}_reversed")]
 
 
 def _prefer_low(c: Column, name: str) -> list[Column]:
@@ -63,8 +64,8 @@ def _trending_preference() -> Column:
     return F.struct(
         *_prefer_high(F.datediff(F.col("snapshot_day"), F.lit("1970-01-01")), "day"),
         *_prefer_high(F.col("vote_count"), "votes"),
-        *_prefer_high(F.col("popularity"), "popularity"),
-        *_prefer_high(F.col("vote_average"), "rating"),
+        *_prefer_high(F.col("popularity"), "popularity", whole=False),
+        *_prefer_high(F.col("vote_average"), "rating", whole=False),
         *_prefer_low(F.col("original_title"), "title"),
         *_prefer_low(F.col("release_date"), "release"),
         F.struct(*[F.col(c) for c in ("snapshot_day", "original_title", "release_date",

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from marquee.operators.cleansing import FORMATTED_BOX_OFFICE_SQL, FORMATTED_TRENDING_SQL
 from marquee.operators.matching import distributor_match_ratings
 
-# Relative standard deviation of the HyperLogLog++ sketch: about 1%, so the
-# promised bound (5% or 1 title, whichever is larger) is five deviations away.
-TITLE_COUNT_RSD = 0.01
+# Size exponent of the HyperLogLog sketch: 2^14 counters keep the error within
+# 5% or one title, whichever is larger, also over many small groups.
+SKETCH_SIZE = 14
 
 
-def approx_distributor_title_counts(box: DataFrame, rsd: float = TITLE_COUNT_RSD) -> DataFrame:
-    """Estimated distinct titles per (day, distributor) from mergeable HLL++ sketches.
+def approx_distributor_title_counts(box: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct titles per (day, distributor) from mergeable HyperLogLog sketches.
 
     Unlike the exact count, no shuffle on (day, distributor, title) is needed:
-    each task builds a fixed-size sketch per group and only sketches move.
+    each task builds a sketch per group and only sketches move.
     """
-    return (box.groupBy("snapshot_day", "distributor")
-               .agg(F.approx_count_distinct("title", rsd).cast("long").alias("approx_title_count")))
+    titles = F.hll_sketch_estimate(F.hll_sketch_agg("title", sketch_size))
+    return box.groupBy("snapshot_day", "distributor").agg(F.coalesce(titles, F.lit(0)).alias("approx_title_count"))
 
 
 def distributor_day_summary(box: DataFrame, trending: DataFrame) -> DataFrame:

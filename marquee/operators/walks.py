@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.urls import drop_query_param
+from marquee.session import checkpoint_root
 from marquee.sources.pages import page_links
 
 PREVIOUS_LINK_TEXT = "Previous day"
@@ -46,16 +47,16 @@ def previous_edges(pages: DataFrame) -> DataFrame:
 
 
 def walk_from_edges(edges: DataFrame, pages: int = WALK_PAGES) -> DataFrame:
-    """``(seed_url, hop, url)`` for walks of up to ``pages`` pages that never revisit a page."""
+    """``(seed_url, hop, url)`` for walks of up to ``pages`` pages that never revisit a page, under any of its URLs."""
     edges = edges.select(F.col("url").alias("_from"), "next_url")
     step = edges.select(F.col("_from").alias("seed_url"), F.lit(0).alias("hop"),
-                        F.col("_from").alias("url"), F.array("_from").alias("_seen"))
+                        F.col("_from").alias("url"), F.array(_page_key(F.col("_from"))).alias("_seen"))
     hops = [step]
     for hop in range(1, pages):
         step = (step.join(edges, step.url == edges._from, "inner")
-                    .where(F.col("next_url").isNotNull() & ~F.array_contains("_seen", F.col("next_url")))
+                    .where(F.col("next_url").isNotNull() & ~F.array_contains("_seen", _page_key(F.col("next_url"))))
                     .select("seed_url", F.lit(hop).alias("hop"), F.col("next_url").alias("url"),
-                            F.array_append("_seen", F.col("next_url")).alias("_seen")))
+                            F.array_append("_seen", _page_key(F.col("next_url"))).alias("_seen")))
         hops.append(step)
     walk = hops[0]
     for h in hops[1:]:
@@ -64,8 +65,12 @@ def walk_from_edges(edges: DataFrame, pages: int = WALK_PAGES) -> DataFrame:
 
 
 def previous_page_walk(pages: DataFrame, max_pages: int = WALK_PAGES) -> DataFrame:
-    """From every served page, the pages reached by following previous-day links."""
-    return walk_from_edges(previous_edges(pages), max_pages)
+    """From every served page, the pages reached by following previous-day links.
+
+    Links are read from the pages once and checkpointed; the hops join only them.
+    """
+    checkpoint_root(pages.sparkSession)
+    return walk_from_edges(previous_edges(pages).checkpoint(), max_pages)
 
 
 def walked_chart_rows(walk: DataFrame, rows: DataFrame) -> DataFrame:

@@ -212,3 +212,11 @@ def test_chart_day_from_url(spark):
         assert r.chart_day == dt.date.fromisoformat(url.split("/")[4])
         assert r.chart_day_key == r.chart_day.strftime("%Y%m%d")
         assert r.run_day_key == day.strftime("%Y%m%d")
+
+
+def test_walk_ends_at_a_page_seen_under_another_url(spark):
+    """Two made-up URLs that differ in ``ref`` alone are one page."""
+    first, again, second = "https://c.test/d/1/?page=1&ref=a", "https://c.test/d/1/?page=1", "https://c.test/d/2/?page=1"
+    edges = spark.createDataFrame([(first, second), (again, second), (second, again)], "url string, next_url string")
+    want = [(first, 0, first), (first, 1, second), (again, 0, again), (again, 1, second), (second, 0, second), (second, 1, again)]
+    assert as_multiset(spark_rows(walks.walk_from_edges(edges))) == as_multiset(want)

@@ -11,6 +11,7 @@ import pytest
 
 from marquee import jobs
 from marquee.operators import walks
+from marquee.sources import pages
 from tests.conftest import as_multiset, data_dir, spark_rows
 
 
@@ -220,3 +221,14 @@ def test_walk_ends_at_a_page_seen_under_another_url(spark):
     edges = spark.createDataFrame([(first, second), (again, second), (second, again)], "url string, next_url string")
     want = [(first, 0, first), (first, 1, second), (again, 0, again), (again, 1, second), (second, 0, second), (second, 1, again)]
     assert as_multiset(spark_rows(walks.walk_from_edges(edges))) == as_multiset(want)
+
+
+def test_tables_after_the_container_do_not_count(spark):
+    # Pages made up for the test: the container holds one table, or two of them around a nested div.
+    table = "<table><tr><td>{}</td></tr></table>"
+    one = f'<div id="table"><div>x</div>{table.format("a")}</div><div>{table.format("b")}</div>'
+    two = f'<DIV class="c" id="table">{table.format("a")}<div><div>x</div></div>{table.format("b")}</DIV>{table.format("c")}'
+    unclosed = f'<div id="table">{table.format("a")}{table.format("b")}'
+    pages_ = spark.createDataFrame([("one", one), ("two", two), ("unclosed", unclosed)], "url string, html string")
+    found = {(r.url, tuple(r.cells)) for r in pages.html_table_rows(pages_).collect()}
+    assert found == {("two", ("b",)), ("unclosed", ("b",))}

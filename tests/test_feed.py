@@ -109,3 +109,11 @@ def test_odd_bodies(spark):
                         7: ("refetch", 3), 8: ("ok", 0), 9: ("no_body", None)}
     records = feed.ingest_records(df).select("response_id", "position", "id", "title").collect()
     assert sorted(tuple(r) for r in records) == [(1, 0, 1, "A"), (1, 2, 2, "Été")]
+
+
+def test_whole_numbers_with_a_fraction_are_read(spark):
+    # A body made up for the test.
+    body = '{"results": [{"id": 1.0, "vote_count": 12.0}, {"id": 9007199254740993, "vote_count": "1,204"}]}'
+    responses = spark.createDataFrame([(1, None, body)], "response_id bigint, snapshot_day date, body string")
+    rows = feed.unwrap_results(responses).select("id", "vote_count").collect()
+    assert [tuple(r) for r in rows] == [(1, 12), (9007199254740993, None)]

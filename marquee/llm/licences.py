@@ -47,17 +47,34 @@ NOTICE_FORMS = [
     "This project is licensed under the {}.",
     "This project is licensed under the terms of the {}.",
 ]
-# Opening grants of common licences, as the licences state them.
+GNU_GRANT = "{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+BSD_CONDITIONS = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+CC_NOTICE = "This work is licensed under a Creative Commons {} 4.0 International License."
+# Opening grants and standard file headers, as the licences state them.
 GRANTS = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0": GNU_GRANT.format("This program", ";", "General Public License", ";", "2"),
+    "GPL-3.0": GNU_GRANT.format("This program", ":", "General Public License", ",", "3"),
+    "AGPL-3.0": GNU_GRANT.format("This program", ":", "Affero General Public License", ",", "3"),
+    "LGPL-2.1": GNU_GRANT.format("This library", ";", "Lesser General Public License", ";", "2.1"),
+    "LGPL-3.0": GNU_GRANT.format("This program", ":", "Lesser General Public License", ",", "3"),
+    "BSD-2-Clause": BSD_CONDITIONS,
+    "BSD-3-Clause": f"{BSD_CONDITIONS} 3. {BSD_NAMES}",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "CC-BY-4.0": CC_NOTICE.format("Attribution"),
+    "CC-BY-NC-4.0": CC_NOTICE.format("Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": CC_NOTICE.format("Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": CC_NOTICE.format("Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": CC_NOTICE.format("Attribution-ShareAlike"),
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
 }
 
 
 def licence_templates() -> list[tuple[str, str]]:
-    """``(licence, text)``: every notice form with every name, and the grants."""
+    """``(licence, text)``: every notice form with every name, and the grants and file headers."""
     notices = [(spdx, form.format(name)) for spdx, name in LICENCE_NAMES.items() for form in NOTICE_FORMS]
     return notices + list(GRANTS.items())
 

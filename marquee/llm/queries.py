@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, licences, lines, mixing, near_dedup, packing, quality, sharding, tokens, warc
+from marquee.llm import (exact_dedup, licences, lines, mixing, near_dedup, packing, phrases, quality, secrets,
+                         sharding, spelling, tokens, warc)
 from marquee.session import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +77,18 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the positions of lines that repeat, exactly or nearly, an earlier one."""
     return lines.repeated_lines(table(spark, folder, "documents")).drop("text_key")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with the word that it is probably a variant of."""
+    return spelling.spelling_variants(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the positions of passwords, tokens, keys and the parts that go with them."""
+    return secrets.scan_secrets(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, scratch_folder
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +19,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet beside the checkpoints, which takes less room than those."""
+    path = scratch_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def keyed(df: DataFrame, key: str) -> DataFrame:
     """``df`` in the checkpoint folder, dealt by ``key``, so that later joins on it don't move it again."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

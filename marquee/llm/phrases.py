@@ -34,6 +34,7 @@ GRAMS_PER_TASK = 3_000_000
 PHRASES_PER_TASK = 300_000
 BITMAP_BITS = 1 << 26
 BITMAP_PART = 1 << 15
+PLACES = 64
 
 BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]")
 IS_BREAK, IS_SPACE = np.zeros(256, bool), np.zeros(256, bool)
@@ -243,7 +244,9 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.col("size") - F.col("k")).alias("right"))
     cuts = cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"]).join(counts.toDF("lang", "right", "r"), ["lang", "right"])
-    cuts = cuts.join(counts.filter("phrase = ''").select("lang", F.col("f").alias("n")), "lang")
+    # One language may have most phrases, so its total is looked up in many places.
+    totals = counts.filter("phrase = ''").select("lang", F.col("f").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))).alias("place"))
+    cuts = cuts.withColumn("place", F.pmod(F.hash("phrase"), F.lit(PLACES))).join(totals, ["lang", "place"])
     lowest = F.min(F.struct(exact_score().alias("score"), "k", "l", "r")).alias("cut")
     scored = cuts.groupBy("lang", "phrase", "a", "n").agg(lowest).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -1,8 +1,8 @@
 """Spelling variants: words that differ by one character, found by walking a trie kept as a table of edges.
 
-A walk is a state (word, what is left of it, trie node, edits). Level by level, all
-states are joined with the edges that leave their node; a state that reaches the
-end of another word with one edit makes the two words neighbours.
+A walk is a state (word, what is left of it, trie node). It leaves the word's own path by
+one edit. Then, level by level, all states are joined with the edges that leave their
+node; one that reaches the end of another word makes the two words neighbours.
 
 One edit leaves one half of a word as it is. So each word starts behind its first
 half in a trie of all words, and behind its second half in a trie of all reversed
@@ -17,16 +17,12 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from os.path import commonprefix
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
-from xxhash import xxh3_128
 
-from marquee.llm.common import checkpointed
+from marquee.llm.common import checkpointed, stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LEAST_LETTERS = 6
@@ -67,84 +63,60 @@ def frequent_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
 
 
-@F.pandas_udf(ArrayType(BinaryType()))
-def trie_path(words: pd.Series, backward: pd.Series) -> pd.Series:
-    """The trie nodes behind 1, 2, 3, ... characters of each word: digests of what was read so far."""
+def trie(words: DataFrame) -> DataFrame:
+    """All words as paths through two tries: ``id, walks, node, rest, size, child, ends``.
 
-    def nodes(word: str, back: bool) -> list[bytes]:
-        read, path = xxh3_128(seed=int(back)), []
-        for character in word:
-            read.update(character.encode())
-            path.append(read.digest())
-        return path
-
-    return pd.Series([nodes(w, b) for w, b in zip(words, backward, strict=True)], dtype=object)
-
-
-@F.pandas_udf(ArrayType(StructType().add("rest", StringType()).add("edits", IntegerType())))
-def follow(rests: pd.Series, edits: pd.Series, labels: pd.Series) -> pd.Series:
-    """What may be left of each word behind an edge that reads ``label``, with the edits made by then."""
-
-    def ways(rest: str, edited: int, label: str) -> list[tuple[str, int]]:
-        size = len(label)
-        if edited:
-            return [(rest[size:], 1)] if rest.startswith(label) else []
-        same = len(commonprefix([rest, label]))
-        found = [(rest[size:], 0)] if same == size else []
-        if same < len(rest) and label[same:] == rest[same + 1 : size + 1]:
-            found.append((rest[size + 1 :], 1))
-        if same < size and label[same + 1 :] == rest[same : size - 1]:
-            found.append((rest[size - 1 :], 1))
-        if same < min(size, len(rest)) and label[same + 1 :] == rest[same + 1 : size]:
-            found.append((rest[size:], 1))
-        return found
-
-    return pd.Series([ways(*row) for row in zip(rests, edits, labels, strict=True)], dtype=object)
-
-
-def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges ``(node, label, child, ends)`` and first states ``(id, rest, node, edits)`` of both tries.
-
-    ``words`` has ``id`` and ``word``; ``ends`` is the id of the word that ends at
-    ``child``, if any. Nodes are kept where a word starts its walk, where one ends
-    and where paths part.
+    ``words`` has ``id`` and ``word``. A path stops where words start their walk, where one
+    ends and where paths part. Each row is a stop: what is left of the word, how much of it
+    leads to the next stop, ``child``, and the ``id`` in ``ends`` if that is the word's end.
     """
     half = F.floor(F.char_length("word") / 2).cast("int")
-    forward = words.select("id", "word", half.alias("start"), F.lit(False).alias("back"))
-    backward = words.select("id", F.reverse("word").alias("word"), (F.char_length("word") - half).alias("start"), F.lit(True).alias("back"))
-    paths = checkpointed(forward.unionByName(backward).withColumn("path", trie_path("word", "back")))
-
-    letters = F.split("word", "")
-    steps = paths.select("id", "back", "start", F.posexplode(F.arrays_zip("path", F.slice(letters, F.lit(2), F.size("path")).alias("next"))).alias("at", "step"))
-    steps = steps.select("id", "back", "start", (F.col("at") + 1).alias("at"), "step.path", F.coalesce("step.next", F.lit("")).alias("next"))
-    # Walks only lead to words that are at most one character longer or shorter.
-    steps = steps.filter("at >= start - 1")
-    nodes = steps.groupBy("path").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.bool_or(F.col("at") == F.col("start")).alias("starts"))
-    nodes = nodes.filter("starts OR low = '' OR low <> high").select("path")
-    stops = steps.join(nodes, "path", "left_semi").groupBy("id", "back").agg(F.array_sort(F.collect_list("at")).alias("stops"))
-
-    pairs = F.arrays_zip(F.col("stops").alias("from"), F.slice("stops", F.lit(2), F.size("stops")).alias("to"))
-    spans = paths.join(stops, ["id", "back"]).select("id", "word", "path", F.explode(pairs).alias("span")).filter("span.to IS NOT NULL")
-    label = F.substring("word", F.col("span.from") + 1, F.col("span.to") - F.col("span.from"))
-    ends = F.when(F.col("span.to") == F.size("path"), F.col("id"))
-    edges = spans.select(F.get("path", F.col("span.from") - 1).alias("node"), label.alias("label"), F.get("path", F.col("span.to") - 1).alias("child"), ends.alias("ends"))
-    edges = edges.groupBy("node", "child").agg(F.any_value("label").alias("label"), F.max("ends").alias("ends"))
-    rest = F.substring("word", F.col("start") + 1, F.char_length("word"))
-    return checkpointed(edges), paths.select("id", rest.alias("rest"), F.get("path", F.col("start") - 1).alias("node"), F.lit(0).alias("edits"))
+    forward = F.struct("word", half.alias("start"), F.lit(0).alias("back"))
+    backward = F.struct(F.reverse("word").alias("word"), (F.char_length("word") - half).alias("start"), F.lit(1).alias("back"))
+    paths = words.select("id", F.explode(F.array(forward, backward)).alias("path")).select("id", "path.*")
+
+    # Walks only lead to words of the same length or one more, which start one character later at most.
+    node = lambda at: F.xxhash64("back", F.substring("word", F.lit(1), at))
+    step = lambda at: F.struct(at.alias("at"), node(at).alias("node"), F.substring("word", at + 1, F.lit(1)).alias("next"))
+    steps = paths.select("id", "back", "start", F.explode(F.transform(F.sequence(F.col("start") - 1, F.char_length("word")), step)).alias("step"))
+    steps = steps.select("id", "back", "step.*", (F.col("step.at") == F.col("start")).alias("starts"))
+    nodes = steps.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.bool_or("starts").alias("starts"))
+    nodes = nodes.filter("starts OR low = '' OR low <> high").select("node")
+    stops = steps.join(nodes, "node").groupBy("id", "back").agg(F.array_sort(F.collect_list(F.struct("at", "node"))).alias("stops"))
+
+    following = F.transform("stops", lambda stop, i: F.struct(stop.alias("here"), F.get("stops", i + 1).alias("next")))
+    rows = paths.join(stops, ["id", "back"]).select("id", "word", "start", F.explode(following).alias("stop")).select("id", "word", "start", "stop.*")
+    ends = F.when(F.col("next.at") == F.char_length("word"), F.col("id")).alias("ends")
+    rest = F.substring("word", F.col("here.at") + 1, F.char_length("word")).alias("rest")
+    size = (F.col("next.at") - F.col("here.at")).alias("size")
+    return stored(rows.select("id", (F.col("here.at") >= F.col("start")).alias("walks"), F.col("here.node").alias("node"), rest, size, F.col("next.node").alias("child"), ends))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
-    """``(id, near)``: every ordered pair of ``words`` that differ by one inserted, deleted or replaced character."""
-    edges, states = trie(words)
+    """``(id, near)``: pairs of ``words`` that differ by one inserted, deleted or replaced character, in either order."""
+    stops = trie(words)
+    label = F.substring("rest", F.lit(1), F.col("size"))
+    edges = stops.filter("child IS NOT NULL").groupBy("node", "child").agg(F.any_value(label).alias("label"), F.max("ends").alias("ends"))
+    edges = stored(edges.select("node", "child", "ends", "label", F.char_length("label").alias("length")))
+
+    # Another word parts from this one at a stop, by the first character of an edge. That one is
+    # new or replaces a smaller one; pairs are found from the other word's side where it isn't so.
+    after = lambda start: F.substring("rest", start, F.char_length("rest"))
+    leaving = stops.filter("walks").select("id", "node", "rest", F.col("child").alias("own")).join(edges, "node").filter("NOT own <=> child")
+    tail = F.substring("label", F.lit(2), F.col("length"))
+    new = F.when(F.startswith("rest", tail), after(F.col("length")))
+    replaced = F.when((F.col("rest") != "") & (F.col("rest") < F.col("label")) & F.startswith(after(F.lit(2)), tail), after(F.col("length") + 1))
+    states = leaving.select("id", F.col("child").alias("node"), "ends", F.explode(F.array_compact(F.array(new, replaced))).alias("rest"))
     found = None
     while True:
-        reached = states.join(edges, "node").select("id", "child", "ends", F.explode(follow("rest", "edits", "label")).alias("way"))
-        reached = checkpointed(reached.select("id", "child", "ends", "way.rest", "way.edits").distinct())
-        pairs = reached.filter("edits = 1 AND rest = '' AND ends IS NOT NULL").select("id", F.col("ends").alias("near"))
+        states = checkpointed(states)
+        pairs = states.filter("rest = '' AND ends IS NOT NULL").select("id", F.col("ends").alias("near"))
         found = pairs if found is None else found.unionByName(pairs)
-        states = reached.filter("edits = 0 OR rest <> ''").select("id", "rest", F.col("child").alias("node"), "edits")
+        states = states.filter("rest <> ''").select("id", "node", "rest")
         if states.isEmpty():
-            return found.distinct()
+            return found.unionByName(found.select(F.col("near").alias("id"), F.col("id").alias("near"))).distinct()
+        # With its one edit made, a word has a single way to go.
+        states = states.join(edges, "node").filter(F.startswith("rest", F.col("label"))).select("id", F.col("child").alias("node"), "ends", after(F.col("length") + 1).alias("rest"))
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:
@@ -157,8 +129,10 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     one; repeated rows count each time; other columns are ignored.
     """
     words = checkpointed(frequent_words(docs).withColumn("id", F.monotonically_increasing_id()))
-    pairs = neighbours(words.select("id", "word"))
+    pairs = neighbours(words.select("id", "word")).join(words.select("id", F.col("word").alias("other")), "id")
     best = pairs.join(words.select(F.col("id").alias("near"), "word", "n"), "near")
+    # Trie nodes are known by hashes, so the words themselves are compared once more.
+    best = best.filter(F.levenshtein("word", "other", 1) == 1)
     best = best.groupBy("id").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("order"), "word")).alias("best"))
     near = words.join(best, "id", "left").withColumn("form_n", -F.col("best.order"))
     near = near.withColumn("form_n", F.when(F.col("form_n") >= FORM_FACTOR * F.col("n"), F.col("form_n")))

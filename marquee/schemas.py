@@ -74,3 +74,6 @@ SEARCH_DOCUMENTS = T.StructType([
     T.StructField("_id", T.StringType()),
     T.StructField("_source", T.StringType()),
 ])
+
+# One change of the search documents between two states of a run day.
+DOCUMENT_CHANGES = T.StructType([T.StructField("action", T.StringType())] + SEARCH_DOCUMENTS.fields)

@@ -15,6 +15,7 @@ from marquee.operators import cleansing, history
 from marquee.plans import refresh
 from marquee.streaming import streams
 from marquee.sources.lake import Lake
+from marquee.sources.published import PublishedLake
 from tests.conftest import as_multiset, data_dir, duckdb_rows, spark_rows
 
 ODD = "odd"
@@ -78,7 +79,7 @@ def test_daily_refresh_replaces_only_its_day(spark):
     formatted = spark_rows(jobs.format_box_office(spark, folder))
     assert dict(first)["formatted_box_office"] == sum(1 for r in formatted if r[0] == day)
     assert len(first) == len(refresh.DAILY_DATASETS)
-    lake = Lake(root)
+    lake = PublishedLake(root)
     days = {r[0] for r in lake.read(spark, "formatted", "box_office").select("snapshot_day").distinct().collect()}
     assert days == {day, dt.date(2024, 4, 16)}
     assert other.count() == len(refresh.DAILY_DATASETS)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import (cleansing, dashboard, history, matching, publishing, quality, rankings,
+from marquee.operators import (cleansing, dashboard, films, history, matching, publishing, quality, rankings,
                                summaries, walks)
 from marquee.schemas import FEED_FIELDS, FORMATTED_BOX_OFFICE
 from marquee.session import checkpoint_root, scratch_folder
@@ -138,6 +138,26 @@ def merge_trending_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.trending_history(formatted_trending(spark, folder))
 
 
+def film_daily_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    return films.daily_earnings(formatted_box_office(spark, folder))
+
+
+def combined_film_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return films.film_catalog(formatted_box_office(spark, folder), read_landed(spark, folder, "trending_records"),
+                              history.trending_history(formatted_trending(spark, folder)))
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run day, step and reason, how many landed rows could not be used."""
+    rejected = feed.classify_responses(read_landed(spark, folder, "feed_responses")).where(~F.col("verdict").isin("ok", "refetch"))
+    return quality.quarantine_counts({
+        ("ingest_trending_feed", "rejected_response"): rejected,
+        ("scrape_box_office_charts", "chartless_page"): pages.chartless_pages(read_landed(spark, folder, "chart_pages")),
+        ("format_trending", "malformed_value"): cleansing.trending_quarantine(read_landed(spark, folder, "trending_records")),
+        ("format_box_office", "malformed_value"): cleansing.malformed_chart_rows(read_landed(spark, folder, "box_office_rows")),
+    })
+
+
 # -- feed responses ----------------------------------------------------------------------
 
 def api_results_unwrap(spark: SparkSession, folder: str) -> DataFrame:

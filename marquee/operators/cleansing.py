@@ -7,6 +7,8 @@ failing column, instead of aborting the whole run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ def box_office_quarantine(raw: DataFrame) -> DataFrame:
                .select(*raw_cols, F.inline("_failures")))
 
 
+def malformed_chart_rows(raw: DataFrame) -> DataFrame:
+    """Raw chart rows with at least one present value that fails to convert."""
+    _, failed = _typed_chart_columns(raw)
+    return raw.where(reduce(Column.__or__, failed.values()))
+
+
 def _release_date(raw: DataFrame) -> tuple[Column, Column]:
     text = F.when(F.col("release_date") != "", F.col("release_date"))
     parsed = tx.strict_date(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,14 @@ def chart_day_lag_report(raw: DataFrame) -> DataFrame:
                        F.date_diff("snapshot_day", "chart_day").cast("int").alias("lag_days"), "rows"))
 
 
+def quarantine_counts(quarantined: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """``(snapshot_day, stage, reason, rows)`` from the quarantined rows of each stage and reason."""
+    parts = [rows.groupBy("snapshot_day").agg(F.count("*").alias("rows"))
+                 .select("snapshot_day", F.lit(stage).alias("stage"), F.lit(reason).alias("reason"), "rows")
+             for (stage, reason), rows in quarantined.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def missing_run_days(raw_chart: DataFrame, raw_feed: DataFrame) -> DataFrame:
     """Calendar days of the run span on which chart rows or feed records never landed.
 

@@ -1,75 +1,28 @@
-"""Stored histories in the lake, merged one run day at a time.
+"""Stored histories: the current row of every chart entry and of every film in the feed.
 
-The chart history is partitioned by chart day. A run day only lands a
-handful of chart days, so merging it reads and rewrites just those
-partitions: the affected history rows and the day's rows are reduced with
-the same preference as the batch history, the result is checkpointed (the
-write replaces what was read), and the partitions are swapped in by dynamic
-overwrite. Re-applying a day changes nothing, because the reduction is
-idempotent.
-
-The trending history is keyed by film id and spread over a fixed number of
-id buckets; a feed day touches ids everywhere, so each merge rewrites the
-(small, one-row-per-film) table.
+Rows can be merged in any order and more than once, one run day at a time or as
+they arrive in a stream. The chart history is kept in parts by chart day, of which
+a run day lands only a few, the trending history in parts by film id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import history
-from marquee.session import checkpoint_root
-from marquee.sources.lake import Lake
-
-CHART_PARTITION = "date_total_revenue"
-TRENDING_BUCKETS = 16
-
-
-_SCHEMAS = {
-    "chart": "date_total_revenue date, title string, distributor string, rank bigint, total_revenue bigint, "
-             "theatre_count bigint, snapshot_day date",
-    "trending": "id bigint, snapshot_day date, first_seen date, original_title string, release_date date, "
-                "popularity double, vote_average double, vote_count bigint, id_bucket int",
-}
-
-
-def _read_or_none(spark: SparkSession, lake: Lake, table: str) -> DataFrame | None:
-    if not lake.exists(spark, "history", table):
-        return None
-    return spark.read.schema(_SCHEMAS[table]).parquet(lake.path("history", table))
-
-
-def merge_chart_history_day(spark: SparkSession, lake: Lake, day_rows: DataFrame) -> None:
-    """Upsert one run day's formatted chart rows into the stored chart history."""
-    checkpoint_root(spark)
-    chart_days = [r[0] for r in day_rows.select(CHART_PARTITION).distinct().collect()]
-    touched = F.col(CHART_PARTITION).isin([d for d in chart_days if d is not None])
-    if None in chart_days:
-        touched = touched | F.col(CHART_PARTITION).isNull()
-    current = _read_or_none(spark, lake, "chart")
-    rows = day_rows.select(*history.CHART_HISTORY_COLUMNS)
-    merged = (history.chart_history(rows) if current is None
-              else history.merge_chart_day(current.where(touched), rows)).checkpoint()
-    (merged.select(*history.CHART_HISTORY_COLUMNS).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(CHART_PARTITION)
-           .parquet(lake.path("history", "chart")))
-
+from marquee.sources.merged import MergedTable
 
-def merge_trending_history_day(spark: SparkSession, lake: Lake, day_rows: DataFrame) -> None:
-    """Upsert one run day's formatted feed rows into the stored trending history."""
-    checkpoint_root(spark)
-    current = _read_or_none(spark, lake, "trending")
-    merged = (history.trending_history(day_rows) if current is None
-              else history.merge_trending_day(current.drop("id_bucket"), day_rows)).checkpoint()
-    (merged.withColumn("id_bucket", F.pmod(F.col("id"), F.lit(TRENDING_BUCKETS)))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket")
-           .parquet(lake.path("history", "trending")))
+ID_PARTS = 64
 
 
-def read_chart_history(spark: SparkSession, lake: Lake) -> DataFrame:
-    return _read_or_none(spark, lake, "chart").select(*history.CHART_HISTORY_COLUMNS)
+def stored_chart_history(path: str) -> MergedTable:
+    schema = ("date_total_revenue date, title string, distributor string, rank bigint, total_revenue bigint, "
+              "theatre_count bigint, snapshot_day date")
+    part = F.coalesce(F.col("date_total_revenue").cast("string"), F.lit("unknown"))
+    return MergedTable(path, schema, part, history.chart_history)
 
 
-def read_trending_history(spark: SparkSession, lake: Lake) -> DataFrame:
-    return _read_or_none(spark, lake, "trending").select(*history.TRENDING_HISTORY_COLUMNS)
+def stored_trending_history(path: str, parts: int = ID_PARTS) -> MergedTable:
+    schema = ("id bigint, snapshot_day date, first_seen date, original_title string, release_date date, "
+              "popularity double, vote_average double, vote_count bigint")
+    return MergedTable(path, schema, F.pmod(F.hash("id"), F.lit(parts)).cast("string"), history.trending_history)

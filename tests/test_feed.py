@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import duckdb
 import pytest
 
 from marquee import jobs
-from marquee.schemas import FEED_FIELDS
+from marquee.schemas import FEED_FIELDS, FEED_RESPONSES
 from marquee.sources import feed
 from tests.conftest import as_multiset, data_dir, spark_rows
 
@@ -117,3 +118,15 @@ def test_whole_numbers_with_a_fraction_are_read(spark):
     responses = spark.createDataFrame([(1, None, body)], "response_id bigint, snapshot_day date, body string")
     rows = feed.unwrap_results(responses).select("id", "vote_count").collect()
     assert [tuple(r) for r in rows] == [(1, 12), (9007199254740993, None)]
+
+
+def test_only_objects_of_results_give_records(spark):
+    """The bodies are made up."""
+    large = {"id": 5, "title": "x" * 3_000_000}
+    elements = [{"id": 1}, "{\"id\": 4}", " {", "text", 7, None, [{"id": 6}], {"id": 2, "title": "{"}, large]
+    bodies = [json.dumps({"results": elements}), json.dumps({"results": ["{}"]}).replace("{}", "\\u007b}"), "null", " null\n", "nul", "[]"]
+    rows = [(k, dt.date(2024, 4, 1), None, 200, body) for k, body in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, FEED_RESPONSES)
+    assert [(r.position, r.id) for r in feed.unwrap_results(responses).orderBy("position").collect()] == [(0, 1), (7, 2), (8, 5)]
+    verdicts = {r.response_id: r.verdict for r in feed.classify_responses(responses).collect()}
+    assert verdicts == {0: "ok", 1: "ok", 2: "no_results", 3: "no_results", 4: "invalid_json", 5: "no_results"}

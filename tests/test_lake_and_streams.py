@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from marquee import jobs
 from marquee.operators import cleansing, history
 from marquee.plans import refresh
+from marquee.plans.histories import stored_chart_history, stored_trending_history
+from marquee.schemas import RAW_TRENDING
 from marquee.streaming import streams
 from marquee.sources.lake import Lake
 from marquee.sources.published import PublishedLake
@@ -111,6 +113,7 @@ def test_merge_one_day_at_a_time_equals_all_at_once(spark):
     (streams.stream_chart_extract_job, jobs.scrape_box_office_charts),
     (streams.stream_distributor_revenue_cube_job, jobs.distributor_revenue_cube),
     (streams.stream_chart_history_job, jobs.merge_chart_history),
+    (streams.stream_trending_history_job, jobs.merge_trending_history),
 ])
 def test_streams_equal_batch(spark, stream_job, batch_job):
     folder = data_dir(ODD)
@@ -158,18 +161,39 @@ def test_formatting_rules_on_made_up_rows(spark):
                    ("total_revenue", "—")]
 
 
-def test_stored_histories_merge_day_by_day(spark):
-    from marquee.plans import histories
-
+def test_stored_histories_merge_day_by_day(spark, tmp_path):
+    """Run days in any order, and one of them twice."""
     box = jobs.format_box_office(spark, data_dir(ODD))
     trending = jobs.format_trending(spark, data_dir(ODD))
-    days = sorted(r[0] for r in box.select("snapshot_day").distinct().collect())[:6]
-    lake = Lake(tempfile.mkdtemp(prefix="marquee-test-history-"))
-    for d in days + [days[2]]:
-        histories.merge_chart_history_day(spark, lake, box.where(F.col("snapshot_day") == d))
-        histories.merge_trending_history_day(spark, lake, trending.where(F.col("snapshot_day") == d))
+    days = sorted(r[0] for r in box.select("snapshot_day").distinct().collect())[:4]
+    chart, films = stored_chart_history(f"{tmp_path}/chart"), stored_trending_history(f"{tmp_path}/trending", 4)
+    for d in [days[2], days[0], days[3], days[1], days[2]]:
+        chart.merge(box.where(F.col("snapshot_day") == d))
+        films.merge(trending.where(F.col("snapshot_day") == d))
     want_chart = history.chart_history(box.where(F.col("snapshot_day").isin(days)))
     want_trending = history.trending_history(trending.where(F.col("snapshot_day").isin(days)))
-    assert as_multiset(spark_rows(histories.read_chart_history(spark, lake))) == as_multiset(spark_rows(want_chart))
-    assert as_multiset(spark_rows(histories.read_trending_history(spark, lake))) == \
-        as_multiset(spark_rows(want_trending))
+    assert as_multiset(spark_rows(chart.read(spark))) == as_multiset(spark_rows(want_chart))
+    assert as_multiset(spark_rows(films.read(spark))) == as_multiset(spark_rows(want_trending))
+
+
+def test_trending_stream_survives_stops_and_late_days(spark, tmp_path):
+    """Files of records in random order; the stream stops twice, once between the merge and its own commit."""
+    records = spark.read.parquet(f"{data_dir(ODD)}/trending_records.parquet")
+    landing, out, checkpoints = f"{tmp_path}/landing/trending_records.parquet", f"{tmp_path}/history", f"{tmp_path}/checkpoints"
+    shuffled = records.withColumn("n", F.pmod(F.xxhash64("id", "snapshot_day", "popularity"), F.lit(5)))
+
+    def run() -> None:
+        rows = streams.landed_stream(spark, f"{tmp_path}/landing", "trending_records", RAW_TRENDING, files_per_trigger=2)
+        for query in streams.trending_history_stream(rows, out, checkpoints):
+            query.awaitTermination()
+
+    for n in range(5):
+        shuffled.where(F.col("n") == n).drop("n").coalesce(1).write.mode("append").parquet(landing)
+        if n in (1, 4):
+            run()
+        if n == 1:
+            last = max((p for p in (tmp_path / "checkpoints" / "history" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+            last.unlink()
+            last.with_name(f".{last.name}.crc").unlink()
+            run()
+    assert as_multiset(spark_rows(stored_trending_history(out).read(spark))) == as_multiset(spark_rows(history.trending_history(cleansing.format_trending(records))))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import html
 from html.parser import HTMLParser
 from urllib.parse import parse_qsl, urlencode, urljoin, urlsplit, urlunsplit
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import jobs
+from marquee.functions import html as H
 from marquee.operators import walks
 from marquee.sources import pages
 from tests.conftest import as_multiset, data_dir, spark_rows
@@ -232,3 +235,17 @@ def test_tables_after_the_container_do_not_count(spark):
     pages_ = spark.createDataFrame([("one", one), ("two", two), ("unclosed", unclosed)], "url string, html string")
     found = {(r.url, tuple(r.cells)) for r in pages.html_table_rows(pages_).collect()}
     assert found == {("two", ("b",)), ("unclosed", ("b",))}
+
+
+def test_references_are_read_as_browsers_do(spark):
+    texts = ["Tom &amp Jerry", "&notit; &notin; &ampamp;", "&#150;&#x96 &#128;", "&copy2024 &COPY;", "&#0; &#xD800; &#1114112; &#99999999999999999999;",
+             "&#1;x&#127;y", "&nosuchname; & &; &#; &#x;", "a &lt b&gt; &eacutet&eacute;", "&#65;&#66", "&CounterClockwiseContourIntegral;", "&#xFFFE;z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", H.decode_entities(F.col("text")).alias("read")).collect()
+    assert {r.text: r.read for r in rows} == {t: html.unescape(t) for t in texts}
+
+
+def test_quoted_attributes_may_hold_brackets(spark):
+    page = ('<p title="x > id=table">no</p><div class="a > b" data-x=\'>\' id="table"><div title="</div>"><table><tr><td>1</td></tr></table></div>'
+            '<table summary="a > b"><tr title="<td>"><th title="x > y">A</th><td data-a=\'>\'>B</td></tr></table></div><table><tr><td>out</td></tr></table>')
+    pages_df = spark.createDataFrame([("u", page)], "url string, html string")
+    assert [r.cells for r in pages.html_table_rows(pages_df).collect()] == [["A", "B"]]

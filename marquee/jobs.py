@@ -147,6 +147,19 @@ def combined_film_catalog(spark: SparkSession, folder: str) -> DataFrame:
                               history.trending_history(formatted_trending(spark, folder)))
 
 
+def distributor_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    return films.market_share(formatted_box_office(spark, folder))
+
+
+def trending_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return films.trending_periods(formatted_trending(spark, folder))
+
+
+def earnings_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return films.earnings_with_ratings(film_daily_earnings(spark, folder), combined_film_catalog(spark, folder),
+                                       formatted_trending(spark, folder))
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per run day, step and reason, how many landed rows could not be used."""
     rejected = feed.classify_responses(read_landed(spark, folder, "feed_responses")).where(~F.col("verdict").isin("ok", "refetch"))

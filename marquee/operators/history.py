@@ -84,6 +84,11 @@ def trending_history(trending: DataFrame) -> DataFrame:
                             "_best.row.vote_count"))
 
 
+def trending_days(trending: DataFrame) -> DataFrame:
+    """One row per film id and run day: the one that the history would keep of that day."""
+    return trending.groupBy("id", "snapshot_day").agg(F.min(_trending_preference()).alias("_best")).select("id", "_best.row.*")
+
+
 def merge_trending_day(history: DataFrame, day_rows: DataFrame) -> DataFrame:
     """Upsert one run day's formatted feed rows into an existing trending history."""
     day = day_rows.select(*[c for c in TRENDING_HISTORY_COLUMNS if c != "first_seen"]) \

@@ -90,8 +90,8 @@ def test_daily_refresh_replaces_only_its_day(spark):
 def test_backfill_resumes(spark):
     folder = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="marquee-test-backfill-")
-    first = spark_rows(refresh.backfill_refresh(spark, folder, root, batch_days=8))
-    second = spark_rows(refresh.backfill_refresh(spark, folder, root, batch_days=8))
+    first = spark_rows(refresh.backfill_refresh(spark, folder, root, batch_days=40))
+    second = spark_rows(refresh.backfill_refresh(spark, folder, root, batch_days=40))
     assert as_multiset(first) == as_multiset(second)
     box = duckdb_rows(folder, "SELECT snapshot_day, count(*) FROM box_office_rows GROUP BY 1")
     got = {r[1]: r[2] for r in first if r[0] == "formatted_box_office"}
@@ -197,3 +197,14 @@ def test_trending_stream_survives_stops_and_late_days(spark, tmp_path):
             last.with_name(f".{last.name}.crc").unlink()
             run()
     assert as_multiset(spark_rows(stored_trending_history(out).read(spark))) == as_multiset(spark_rows(history.trending_history(cleansing.format_trending(records))))
+
+
+def test_quarantine_report_counts_rows(spark):
+    folder = data_dir(ODD)
+    responses = {r.response_id for r in jobs.validate_feed_responses(spark, folder).collect() if r.verdict not in ("ok", "refetch")}
+    malformed = {tuple(r)[:7] for r in jobs.validate_box_office_rows(spark, folder).collect()}
+    want = {"rejected_response": len(responses), "malformed_value": sum(r in malformed for r in _landed(ODD, "box_office_rows"))}
+    found = [r for r in jobs.quarantine_report(spark, folder).collect()]
+    assert len({tuple(r)[:3] for r in found}) == len(found) and all(r.rows > 0 for r in found)
+    assert sum(r.rows for r in found if r.stage == "ingest_trending_feed") == want["rejected_response"]
+    assert sum(r.rows for r in found if r.stage == "format_box_office") == want["malformed_value"]

@@ -191,9 +191,7 @@ def ingest_trending_feed(spark: SparkSession, folder: str) -> DataFrame:
 def feed_field_passthrough(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted feed rows carrying every field the responses hold, known or not."""
     records = feed.ingest_records(read_landed(spark, folder, "feed_responses"))
-    extra = feed.extra_feed_fields(records)
-    raw = feed.with_extra_fields(records, extra).drop("record_json", "response_id", "position")
-    return cleansing.format_trending(raw)
+    return cleansing.format_trending(feed.with_extra_fields(records, feed.extra_feed_fields(records)))
 
 
 # -- chart pages ----------------------------------------------------------------------------

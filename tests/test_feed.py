@@ -130,3 +130,16 @@ def test_only_objects_of_results_give_records(spark):
     assert [(r.position, r.id) for r in feed.unwrap_results(responses).orderBy("position").collect()] == [(0, 1), (7, 2), (8, 5)]
     verdicts = {r.response_id: r.verdict for r in feed.classify_responses(responses).collect()}
     assert verdicts == {0: "ok", 1: "ok", 2: "no_results", 3: "no_results", 4: "invalid_json", 5: "no_results"}
+
+
+def test_new_fields_may_have_the_names_of_helper_columns(spark, tmp_path):
+    """The response is made up."""
+    film = {"id": 1, "original_title": "A", "release_date": "2024-04-01", "response_id": 9, "record_json": {"x": 1}, "position": "first"}
+    rows = [(1, dt.date(2024, 4, 1), None, 200, json.dumps({"results": [film, {"id": 2}]}))]
+    spark.createDataFrame(rows, FEED_RESPONSES).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    found = {r.id: r for r in jobs.feed_field_passthrough(spark, str(tmp_path)).collect()}
+    assert (found[1].response_id, found[1].record_json, found[1].position) == ("9", '{"x":1}', "first")
+    assert found[1].release_date == dt.date(2024, 4, 1) and found[2].position is None
+    plain = [(1, dt.date(2024, 4, 1), None, 200, '{"results": [{"id": 3}]}')]
+    spark.createDataFrame(plain, FEED_RESPONSES).write.parquet(f"{tmp_path}/plain/feed_responses.parquet")
+    assert [r.id for r in jobs.feed_field_passthrough(spark, f"{tmp_path}/plain").collect()] == [3]

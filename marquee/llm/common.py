@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root, scratch_folder
 
+ROWS_PER_TASK = 100_000
 # White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,6 +20,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def compacted(df: DataFrame) -> DataFrame:
+    """``df`` in the checkpoint folder, read by one task for every ``ROWS_PER_TASK`` rows.
+
+    Small results of many tasks would otherwise keep that many tasks, and files, in all later shuffles.
+    """
+    df = checkpointed(df)
+    return df.coalesce(1 + df.count() // ROWS_PER_TASK)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept as Parquet beside the checkpoints, which takes less room than those."""
     path = scratch_folder(df.sparkSession, "stored")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import checkpointed, text_or_empty
+from marquee.llm.common import checkpointed, free_name, text_or_empty
 from marquee.llm.tokens import SharedEncoder
 
 PIECES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
@@ -99,8 +99,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
 
     Every row is placed once, repeated rows too. Groups hold about
     ``group_pieces`` rows, so no task depends on the size of the input.
+    Existing columns ``sequence_id`` and ``offset`` are replaced; all others stay.
     """
-    columns = pieces.columns
+    pieces = pieces.drop("sequence_id", "offset")
+    columns, group_name, open_name = pieces.columns, free_name(pieces, "packing_group"), free_name(pieces, "packing_open")
     pool, placed, last_round, before = checkpointed(pieces), [], False, None
     for turn in range(128):
         count = pool.count()
@@ -111,20 +113,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
             lengths = group["length"].to_numpy().astype("int64")
             sequence, offset = best_fit_decreasing(lengths, capacity)
             open_again = np.zeros(len(lengths), bool) if last_round else released(lengths, sequence, capacity)
-            first = (turn << 56) + (group["packing_group"][0].as_py() << 28)
-            placed_at = {"sequence_id": first + sequence, "offset": offset, "packing_open": open_again}
+            first = (turn << 56) + (group[group_name][0].as_py() << 28)
+            placed_at = {"sequence_id": first + sequence, "offset": offset, open_name: open_again}
             for name, values in placed_at.items():
                 group = group.append_column(name, pa.array(values))
-            return group.drop_columns("packing_group")
+            return group.drop_columns(group_name)
 
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
         # A random deal: equal pieces, such as copies of one document, spread over all groups.
-        dealt = pool.withColumn("packing_group", F.floor(F.rand(turn) * groups).cast("int"))
-        packed = checkpointed(dealt.groupBy("packing_group").applyInArrow(place, f"{fields}, sequence_id long, offset long, packing_open boolean"))
-        placed.append(packed.filter(~F.col("packing_open")).drop("packing_open"))
+        dealt = pool.withColumn(group_name, F.floor(F.rand(turn) * groups).cast("int"))
+        packed = checkpointed(dealt.groupBy(group_name).applyInArrow(place, f"{fields}, sequence_id long, offset long, {open_name} boolean"))
+        placed.append(packed.filter(~F.col(open_name)).drop(open_name))
         if last_round:
             break
-        pool, before = packed.filter("packing_open").select(columns), count
+        pool, before = packed.filter(open_name).select(columns), count
     result = placed[0]
     for more in placed[1:]:
         result = result.unionByName(more)

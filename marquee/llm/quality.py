@@ -137,8 +137,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, clea
 
     A quarter of the sample stays out of the training. The score cut is lowered
     below even odds where needed to keep ``clean_kept`` of its good documents.
-    Without labels of both kinds, the trees keep every document.
+    Without labels of both kinds, the trees keep every document. Null texts count
+    as empty; repeated rows count as often as they occur; only ``doc_id`` and
+    ``text`` of ``docs`` are read.
     """
+    docs = docs.select("doc_id", "text")
     chosen = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select(F.col("doc_id").alias("labelled_id"), "quality")
     chosen = F.broadcast(chosen.orderBy(F.xxhash64("labelled_id"), "quality").limit(sample))  # at most `sample` rows
     rows = docs.join(chosen, docs["doc_id"] == chosen["labelled_id"]).select("labelled_id", "quality", statistics(text_or_empty()).alias("s"))

@@ -16,6 +16,7 @@ from marquee.plans import refresh
 from marquee.plans.histories import stored_chart_history, stored_trending_history
 from marquee.schemas import RAW_TRENDING
 from marquee.streaming import streams
+from marquee.sources import files
 from marquee.sources.lake import Lake
 from marquee.sources.published import PublishedLake
 from tests.conftest import as_multiset, data_dir, duckdb_rows, spark_rows
@@ -208,3 +209,13 @@ def test_quarantine_report_counts_rows(spark):
     assert len({tuple(r)[:3] for r in found}) == len(found) and all(r.rows > 0 for r in found)
     assert sum(r.rows for r in found if r.stage == "ingest_trending_feed") == want["rejected_response"]
     assert sum(r.rows for r in found if r.stage == "format_box_office") == want["malformed_value"]
+
+
+def test_walks_are_written_as_one_csv_per_seed(spark, tmp_path):
+    """Seeds with long URLs, and made-up rows with quotes, line breaks, empty and missing text."""
+    long_url = "https://charts.example/" + "a/" * 200
+    made = [(long_url, 0, "u", 0, 'a "b",\nc', None), (long_url, 1, "v", 0, "", " x "), ("https://charts.example/b", 0, "w", 0, "é", "-")]
+    rows = spark.createDataFrame(made, "seed_url string, hop int, url string, row_index int, title string, theatre_count string").repartition(3)
+    files.write_walk_files(rows, str(tmp_path / "walks"))
+    assert len(list(tmp_path.glob("walks/*/*.csv"))) == 2
+    assert sorted(map(tuple, files.read_walk_files(spark, str(tmp_path / "walks"), rows.schema).collect()), key=str) == sorted(made, key=str)

@@ -1,14 +1,16 @@
 """Licence notices in documents, by Dice coefficient over word bigrams, in DataFrame operations only.
 
-Lines, paragraphs and whole texts are normalised to words in lower case and
-compared with licence templates. The coefficient of two bigram sets can reach
-the threshold only if their sizes are near, which rules out most templates
-before any bigram is compared, and all texts longer than every template.
+Texts are normalised to words in lower case and compared with licence templates, in
+windows as long as the template, wherever in a line, sentence or comment they lie. A
+window can only reach the threshold if it holds one of a few bigrams of the template,
+so only windows around those are compared, and texts without any are skipped.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from marquee.llm.common import bind, text_or_empty
 
 LEAST_DICE = 0.8
+# Words that one row holds while windows are cut from them, besides those on both sides.
+CHUNK = 1000
 
 # SPDX identifiers and the names that notices use.
 LICENCE_NAMES = {
@@ -79,43 +83,70 @@ def licence_templates() -> list[tuple[str, str]]:
     return notices + list(GRANTS.items())
 
 
-def template_bigrams(text: str) -> set[str]:
+def bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:], strict=False)}
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+
+
+def anchors(templates: list[list[str]], least: float) -> list[tuple[int, int, str]]:
+    """``(template, offset, bigram)`` for the bigrams of which a similar window must hold one.
+
+    A window with as many bigrams as the template lacks at most ``1 - least`` of them, so one more than
+    that is enough. Those in the fewest templates come first, as they are rare in texts too.
+    """
+    held = Counter(gram for grams in templates for gram in set(grams))
+    chosen = []
+    for k, grams in enumerate(templates):
+        distinct = sorted(set(grams), key=lambda gram: (held[gram], gram))
+        # A window that repeats words has fewer distinct bigrams, and may lack more.
+        rare = set(distinct[: math.floor((2 - 2 * least) / (2 - least) * len(distinct) + 1e-9) + 1])
+        chosen += [(k, offset, gram) for offset, gram in enumerate(grams) if gram in rare]
+    return chosen
 
 
 def words_of(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " ")), " ")
 
 
 def bigrams_of(words: Column) -> Column:
-    rest = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b)))
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
     """``(doc_id, licence, score, places)``: each licence found in a document, its best score and how many places.
 
-    A place is a line, a paragraph (between blank lines) or a whole text of
-    several lines; it counts for its best template alone, the last name on ties.
-    Null texts and places of under two words match nothing.
+    Of windows that overlap, one counts if no other has more bigrams in common with its template at
+    its middle word; on ties the higher score counts, then the last name. Rows that repeat a
+    ``doc_id`` add up their places. Null texts and texts of under two words match nothing.
     """
-    known = [(k, spdx, len(b), gram) for k, (spdx, text) in enumerate(templates or licence_templates()) for b in [template_bigrams(text)] for gram in b]
-    sizes = [size for _, _, size, _ in known]
-    # Dice >= least needs size ratios up to (2 - least) / least.
-    ratio = (2 - least) / least
-    table = docs.sparkSession.createDataFrame(known, "template int, licence string, template_size int, bigram string")
-
-    text = text_or_empty()
-    paragraphs = F.split(text, r"\n[\x20\t\r]*\n")
-    places = F.array_distinct(F.concat(F.split(text, "\n"), F.filter(paragraphs, lambda p: F.contains(p, F.lit("\n"))), F.array(text)))
-    units = docs.select("doc_id", F.explode(places).alias("place"))
-    grams = units.select("doc_id", bind(words_of(F.col("place")), bigrams_of).alias("bigrams")).withColumn("size", F.size("bigrams"))
-    grams = grams.filter(F.col("size").between(min(sizes) / ratio, max(sizes) * ratio)).withColumn("place", F.monotonically_increasing_id())
-    near = (F.col("size") <= F.col("template_size") * ratio) & (F.col("template_size") <= F.col("size") * ratio)
+    known = [(spdx, bigrams(text)) for spdx, text in templates or licence_templates()]
+    points = anchors([grams for _, grams in known], least)
+    longest = max(len(grams) for _, grams in known)
+    spark = docs.sparkSession
     # The templates are a fixed list, small enough for every task.
-    common = grams.select("doc_id", "place", "size", F.explode("bigrams").alias("bigram")).join(F.broadcast(table), "bigram").filter(near)
-    dice = (2 * F.count("*") / (F.col("size") + F.col("template_size"))).alias("score")
-    scored = common.groupBy("doc_id", "place", "size", "template", "template_size", "licence").agg(dice).filter(F.col("score") >= least)
-    best = scored.groupBy("doc_id", "place").agg(F.max(F.struct("score", "licence")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.licence").alias("licence")).agg(F.max("best.score").alias("score"), F.count("*").alias("places"))
+    forms = F.broadcast(spark.createDataFrame([(k, spdx, len(grams), sorted(set(grams))) for k, (spdx, grams) in enumerate(known)], "template int, licence string, length int, grams array<string>"))
+    offsets = F.broadcast(spark.createDataFrame(points, "template int, offset int, gram string"))
+    rare = sorted({gram for _, _, gram in points})
+    # Texts without both words of any such bigram side by side end here.
+    grams = bind(words_of(text_or_empty()), bigrams_of).alias("grams")
+    texts = docs.select("doc_id", grams).filter(F.arrays_overlap("grams", F.array(*map(F.lit, rare)))).withColumn("row", F.monotonically_increasing_id())
+    chunks = texts.select("doc_id", "row", "grams", F.explode(F.sequence(F.lit(0), F.size("grams") - 1, F.lit(CHUNK))).alias("begin"))
+    first = F.greatest(F.col("begin") - longest, F.lit(0))
+    chunks = chunks.select("doc_id", "row", "begin", first.alias("first"), F.slice("grams", first + 1, F.lit(CHUNK + 2 * longest)).alias("near"))
+    inside = F.slice("near", F.col("begin") - F.col("first") + 1, F.lit(CHUNK))
+    places = F.filter(F.transform(inside, lambda gram, i: F.when(gram.isin(rare), F.struct(gram.alias("gram"), (i + F.col("begin")).alias("at")))), lambda hit: hit.isNotNull())
+    hits = chunks.select("doc_id", "row", "first", "near", F.explode(places).alias("hit")).select("doc_id", "row", "first", "near", "hit.*")
+    windows = hits.join(offsets, "gram").join(forms, "template").withColumn("start", F.col("at") - F.col("offset"))
+    # A window may begin before its text, which then has fewer bigrams there.
+    skipped = F.greatest(-F.col("start"), F.lit(0))
+    window = F.array_distinct(F.slice("near", F.col("start") + skipped - F.col("first") + 1, F.col("length") - skipped))
+    shared = bind(window, lambda w: F.struct(F.size(w).alias("size"), F.size(F.array_intersect(w, F.col("grams"))).alias("common")))
+    scored = windows.select("doc_id", "row", "template", "licence", "start", "length", F.size("grams").alias("template_size"), shared.alias("shared"))
+    score = 2 * F.col("shared.common") / (F.col("shared.size") + F.col("template_size"))
+    scored = scored.select("doc_id", "row", "start", "length", F.struct(F.col("shared.common").alias("common"), score.alias("score"), "licence", "template", "start").alias("match"))
+    scored = scored.filter(F.col("match.score") >= least).distinct()
+    middle = F.col("start") + F.floor(F.col("length") / 2)
+    covered = scored.select("doc_id", "row", "match", middle.alias("middle"), F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("at"))
+    best = covered.groupBy("doc_id", "row", "at").agg(F.max(F.struct("match", "middle")).alias("best")).filter("at = best.middle")
+    return best.groupBy("doc_id", F.col("best.match.licence").alias("licence")).agg(F.max("best.match.score").alias("score"), F.count("*").alias("places"))

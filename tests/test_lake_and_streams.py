@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.operators import cleansing, history
+from marquee.operators import cleansing, history, publishing
 from marquee.plans import refresh
 from marquee.plans.histories import stored_chart_history, stored_trending_history
 from marquee.schemas import RAW_TRENDING
@@ -71,6 +71,14 @@ def test_search_documents_and_bulk_files(spark):
         as_multiset([(d[0], d[2], json.dumps(json.loads(d[3]), sort_keys=True)) for d in docs])
 
 
+def test_full_bulk_file_is_read_back(spark, tmp_path):
+    """One file of as many made-up documents as a file may hold; reading takes one pass, not one per document."""
+    docs = spark.range(publishing.DOCUMENTS_PER_FILE).selectExpr("'films' AS _index", "string(id) AS _id", "to_json(struct(id)) AS _source")
+    publishing.write_bulk(docs.coalesce(1), str(tmp_path / "bulk"))
+    back = publishing.read_bulk(spark, str(tmp_path / "bulk"))
+    assert back.count() == publishing.DOCUMENTS_PER_FILE and back.exceptAll(docs).isEmpty()
+
+
 def test_daily_refresh_replaces_only_its_day(spark):
     folder = data_dir(ODD)
     root = tempfile.mkdtemp(prefix="marquee-test-lake-")

@@ -7,14 +7,12 @@ ignores any ``ref`` query parameter.
 * :func:`previous_page_walk` follows up to three links from every page, with
   one equi-join per hop, like the scraper gathering a run's four chart days.
 * :func:`chain_summary` follows links without limit using pointer doubling:
-  every round doubles the distance covered, so the number of Spark rounds
-  grows with the logarithm of the longest chain, not with its length.
+  every round doubles the distance covered, and rounds end with the longest
+  chain, so their number grows with the logarithm of its length.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from marquee.sources.pages import page_links
 
 PREVIOUS_LINK_TEXT = "Previous day"
 WALK_PAGES = 4
+ROWS_PER_TASK = 100_000
 
 
 def _page_key(url):
@@ -81,86 +80,103 @@ def walked_chart_rows(walk: DataFrame, rows: DataFrame) -> DataFrame:
                         "total_revenue", "date_total_revenue", "theatre_count"))
 
 
-def _list_rank(nodes: DataFrame, rounds: int, checkpoint) -> DataFrame:
-    """Pointer jumping over ``(node, nxt, count, last)`` until every pointer is NULL or ``rounds`` pass.
+def _compacted(df: DataFrame) -> DataFrame:
+    """``df`` in the checkpoint folder, read by one task for every ``ROWS_PER_TASK`` rows, as link tables are small."""
+    df = df.checkpoint()
+    return df.coalesce(1 + df.count() // ROWS_PER_TASK)
+
+
+def chain_summary(edges: DataFrame) -> DataFrame:
+    """For every URL: the number of distinct pages its unlimited walk visits, and the last one's URL.
 
-    ``count`` is the number of nodes from ``node`` up to (excluding) ``nxt``;
-    ``last`` is the final node of that stretch.
+    A walk ends at a page without a usable link, or just before it would return to
+    a page, under any of its URLs. ``next_url`` names a page by its smallest URL.
+
+    With one link of every cycle cut, the links form trees. A page is placed in its tree
+    by its distance to the root, so lengths of walks are differences of such distances.
     """
-    state = nodes
-    for _ in range(rounds):
-        other = state.select(F.col("node").alias("_n"), F.col("nxt").alias("_nxt"),
-                             F.col("count").alias("_count"), F.col("last").alias("_last"))
-        state = (state.join(other, state.nxt == other._n, "left")
-                      .select("node",
-                              F.when(F.col("nxt").isNull(), None).otherwise(F.col("_nxt")).alias("nxt"),
-                              (F.col("count") + F.coalesce(F.col("_count"), F.lit(0))).alias("count"),
-                              F.coalesce(F.col("_last"), F.col("last")).alias("last")))
-        state = checkpoint(state)
-    return state
-
-
-def chain_summary(edges: DataFrame, checkpoint=lambda df: df.checkpoint()) -> DataFrame:
-    """For every page: the number of distinct pages its unlimited walk visits, and the last one.
-
-    A walk ends at a page without a usable link, or just before it would
-    revisit a page. In a functional graph the walk runs along a tail into at
-    most one cycle, so with ``tail`` steps to the first cycle page ``e`` on a
-    cycle of ``cycle_len`` pages the walk visits ``tail + cycle_len`` pages
-    and ends at the cycle page whose link leads back to ``e``.
-
-    ``checkpoint`` cuts the lineage after every round (reliable checkpoints
-    in the session's checkpoint folder by default).
+    checkpoint_root(edges.sparkSession)
+    links = _compacted(edges.select("url", _page_key(F.col("url")).alias("key"), "next_url"))
+    cycles = _cycles(links)
+    sizes = cycles.groupBy(F.col("cut").alias("root")).agg(F.count("*").alias("cycle_len"))
+    places, jumps = _places(links, cycles)
+    before = links.join(cycles, F.col("url") == F.col("node"), "left_semi").select(F.col("next_url").alias("_page"), F.col("url").alias("_before"))
+
+    def place(prefix: str) -> DataFrame:
+        return places.select(*[F.col(c).alias(f"{prefix}_{c}") for c in ("node", "height", "root", "entry")])
+
+    # ``next`` is the second page of the walk, ``own`` the first one under the URL by which links reach it.
+    own = links.groupBy("key").agg(F.min("url").alias("own"))
+    walks = (links.join(own, "key").join(place("next"), F.col("next_url") == F.col("next_node"), "left")
+                  .join(place("own"), F.col("own") == F.col("own_node"))
+                  .join(places.select(F.col("node").alias("_entry"), F.col("height").alias("entry_height")), F.col("next_entry") == F.col("_entry"), "left")
+                  .join(sizes, F.col("next_root") == F.col("root"), "left"))
+    walks = _compacted(walks.select("url", "next_url", "own", "next_height", "next_root", "next_entry", "own_height", "own_root", "own_entry", "entry_height", "cycle_len"))
+
+    # Walks that may come back to their first page on the way to the root: the page just before it.
+    back = walks.where("next_root = own_root AND next_height > own_height")
+    back = _follow(back.select("url", "own", F.col("next_url").alias("at"), (F.col("next_height") - F.col("own_height") - 1).alias("steps")), jumps)
+    back = back.join(links.select(F.col("url").alias("at"), "next_url"), "at").where("next_url = own").select("url", F.col("at").alias("back_at"))
+
+    returns = (F.col("own_entry") == F.col("own")) & (F.col("own_root") == F.col("next_root"))
+    turn = F.when(returns, F.col("own")).otherwise(F.col("next_entry"))
+    walks = walks.join(back, "url", "left").join(before, turn == F.col("_page"), "left")
+    stays = F.col("next_url").isNull() | (F.col("next_url") == F.col("own"))
+    further = (F.when(stays, 0).when(F.col("back_at").isNotNull(), F.col("next_height") - F.col("own_height"))
+                .when(returns, F.col("next_height") + F.col("cycle_len") - F.col("own_height"))
+                .when(F.col("next_entry").isNotNull(), F.col("next_height") - F.col("entry_height") + F.col("cycle_len"))
+                .otherwise(F.col("next_height")))
+    last = F.when(stays, F.col("url")).otherwise(F.coalesce("back_at", "_before", "next_root"))
+    return walks.select("url", (further + 1).cast("long").alias("chain_length"), last.alias("last_url"))
+
+
+def _cycles(links: DataFrame) -> DataFrame:
+    """``(node, cut)`` for every URL on a cycle, where ``cut`` is the smallest URL of the cycle.
+
+    Each round doubles the distance of the jumps. URLs whose walk ends drop out, and
+    once jumps lead to as many URLs as in the round before, all of those lie on cycles.
     """
-    e = edges.select(F.col("url").alias("node"), F.col("next_url").alias("nxt"))
-    n = e.count()
-    rounds = max(1, math.ceil(math.log2(max(n, 2))) + 1)
-
-    # Round 1: jump 2^rounds steps along the links; pointers still set afterwards
-    # only belong to walks that reach a cycle, and they then point into it.
-    first = _list_rank(e.select("node", "nxt", F.lit(1).cast("long").alias("count"),
-                                F.col("node").alias("last")), rounds, checkpoint)
-    on_cycle_hint = first.where(F.col("nxt").isNotNull()).select(F.col("nxt").alias("node")).distinct()
-
-    # Cycle membership: a cycle page reaches itself; take every page reached from
-    # an on-cycle page within the cycle: the same pointer jumps, collecting the
-    # smallest URL of the stretch, name the cycle by its smallest page.
-    cyc_edges = e.join(on_cycle_hint, "node", "left_semi")
-    cycle_id = _cycle_ids(cyc_edges, rounds, checkpoint)
-    cycle_size = cycle_id.groupBy("cycle").agg(F.count(F.lit(1)).alias("cycle_len"))
-    cycle_nodes = cycle_id.join(cycle_size, "cycle")
-
-    # Round 2: list ranking on the links with cycle pages as stopping points.
-    stop = cycle_nodes.select(F.col("node").alias("_stop"))
-    tail_edges = (e.join(stop, e.node == stop._stop, "left")
-                   .select("node", F.when(F.col("_stop").isNull(), F.col("nxt")).alias("nxt")))
-    ranked = _list_rank(tail_edges.select("node", "nxt", F.lit(1).cast("long").alias("count"),
-                                          F.col("node").alias("last")), rounds, checkpoint)
-    # For a walk into a cycle, ``last`` is the cycle entry and ``count`` includes it.
-    predecessor = cycle_nodes.join(e.select(F.col("node").alias("pred"), F.col("nxt").alias("entry")),
-                                   cycle_nodes.node == F.col("entry"))
-    predecessor = (predecessor.join(cycle_nodes.select(F.col("node").alias("_p")),
-                                    F.col("pred") == F.col("_p"), "left_semi")
-                              .select(F.col("entry"), F.col("pred"), "cycle_len"))
-    out = ranked.join(predecessor, ranked["last"] == predecessor.entry, "left")
-    return out.select(
-        F.col("node").alias("url"),
-        F.when(F.col("entry").isNull(), F.col("count"))
-         .otherwise(F.col("count") - 1 + F.col("cycle_len")).cast("long").alias("chain_length"),
-        F.when(F.col("entry").isNull(), F.col("last")).otherwise(F.col("pred")).alias("last_url"))
-
-
-def _cycle_ids(cycle_edges: DataFrame, rounds: int, checkpoint) -> DataFrame:
-    """``(node, cycle)`` naming each cycle by its smallest page, by min-label pointer doubling."""
-    state = cycle_edges.select("node", "nxt", F.least("node", "nxt").alias("low"))
-    for _ in range(rounds):
+    state, ends = links.where("next_url IS NOT NULL").select(F.col("url").alias("node"), F.col("next_url").alias("nxt"), F.col("url").alias("low")), None
+    while True:
         other = state.select(F.col("node").alias("_n"), F.col("nxt").alias("_nxt"), F.col("low").alias("_low"))
-        state = (state.join(other, state.nxt == other._n, "inner")
-                      .select("node", F.col("_nxt").alias("nxt"), F.least("low", "_low").alias("low")))
-        state = checkpoint(state)
-    return state.select("node", F.col("low").alias("cycle"))
+        state = _compacted(state.join(other, F.col("nxt") == F.col("_n"))
+                                .select("node", F.col("_nxt").alias("nxt"), F.least("low", "_low").alias("low"), (F.col("_low") < F.col("low")).alias("lower")))
+        now, lower = state.agg(F.count_distinct("nxt"), F.coalesce(F.max("lower"), F.lit(False))).first()
+        if now == 0 or (now == ends and not lower):
+            return _compacted(state.join(state.select(F.col("nxt").alias("node")).distinct(), "node", "left_semi").select("node", F.col("low").alias("cut")))
+        ends = now
+
 
+def _places(links: DataFrame, cycles: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Every URL's place in its tree, and the jumps ``(node, nxt)`` over 1, 2, 4, ... links.
 
-def section_chains(pages: DataFrame, checkpoint=lambda df: df.checkpoint()) -> DataFrame:
+    A place is the number of pages up to the root, ``height``, the root, and the first page on a cycle, ``entry``.
+    """
+    state = links.join(cycles, F.col("url") == F.col("node"), "left").select(
+        F.col("url").alias("node"), F.when(F.col("cut").isNull() | (F.col("cut") != F.col("url")), F.col("next_url")).alias("nxt"),
+        F.lit(1).cast("long").alias("height"), F.col("url").alias("root"), F.when(F.col("cut").isNotNull(), F.col("url")).alias("entry"))
+    state, jumps = _compacted(state), []
+    while not state.where("nxt IS NOT NULL").isEmpty():
+        jumps.append(state.select("node", "nxt"))
+        other = state.select(*[F.col(c).alias(f"_{c}") for c in state.columns])
+        state = _compacted(state.join(other, F.col("nxt") == F.col("_node"), "left").select(
+            "node", F.col("_nxt").alias("nxt"), (F.col("height") + F.coalesce("_height", F.lit(0))).alias("height"),
+            F.coalesce("_root", "root").alias("root"), F.coalesce("entry", "_entry").alias("entry")))
+    return state.drop("nxt"), jumps
+
+
+def _follow(walkers: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``walkers`` with ``at`` moved on by ``steps`` links."""
+    walkers = _compacted(walkers)
+    if walkers.isEmpty():
+        return walkers
+    for i, jump in enumerate(jumps):
+        takes = F.shiftright("steps", i).bitwiseAND(1) == 1
+        moved = walkers.join(jump, F.when(takes, F.col("at")) == F.col("node"), "left")
+        walkers = _compacted(moved.select("url", "own", F.coalesce("nxt", "at").alias("at"), "steps"))
+    return walkers
+
+
+def section_chains(pages: DataFrame) -> DataFrame:
     """Chain length and last page of the unlimited previous-day walk from every served page."""
-    return chain_summary(previous_edges(pages), checkpoint)
+    return chain_summary(previous_edges(pages))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import html
+import random
 from html.parser import HTMLParser
 from urllib.parse import parse_qsl, urlencode, urljoin, urlsplit, urlunsplit
 
@@ -209,6 +210,23 @@ def test_chains_with_cycles_and_tails(spark):
     assert as_multiset(walked) == as_multiset([(s, h, u) for s in nxt for h, u in enumerate(_walk(nxt, s, 4))])
 
 
+def test_chains_end_at_a_page_seen_under_another_url(spark):
+    """Random made-up links between pages with up to three URLs each, which differ in ``ref`` alone."""
+    rng, nxt = random.Random(5), {}
+    for n in (3, 8, 25, 60):
+        urls = [[f"https://c.test/{n}/{p:02}/"] + [f"https://c.test/{n}/{p:02}/?ref={r}" for r in range(rng.randrange(3))] for p in range(n)]
+        nxt |= {u: rng.choice(urls)[0] if rng.random() < 0.97 else None for names in urls for u in names}
+    want = []
+    for url in nxt:
+        walk, seen = [url], {url.split("?")[0]}
+        while (after := nxt[walk[-1]]) and after.split("?")[0] not in seen:
+            walk.append(after)
+            seen.add(after)
+        want.append((url, len(walk), walk[-1]))
+    got = spark_rows(walks.chain_summary(spark.createDataFrame(list(nxt.items()), "url string, next_url string")))
+    assert sorted(got) == sorted(want)
+
+
 def test_chart_day_from_url(spark):
     got = {r.url: r for r in jobs.chart_day_from_url(spark, data_dir("odd")).collect()}
     for url, day, _, _ in _pages(data_dir("odd")):

@@ -17,7 +17,7 @@ from marquee.plans.histories import stored_chart_history, stored_trending_histor
 from marquee.schemas import RAW_TRENDING
 from marquee.streaming import streams
 from marquee.sources import files
-from marquee.sources.lake import Lake
+from marquee.sources.lake import Lake, gathered
 from marquee.sources.published import PublishedLake
 from tests.conftest import as_multiset, data_dir, duckdb_rows, spark_rows
 
@@ -79,6 +79,14 @@ def test_full_bulk_file_is_read_back(spark, tmp_path):
     assert back.count() == publishing.DOCUMENTS_PER_FILE and back.exceptAll(docs).isEmpty()
 
 
+def test_each_run_day_is_written_to_few_files(spark, tmp_path):
+    lake, days = Lake(str(tmp_path)), 5
+    rows = spark.range(4000).selectExpr("id", f"date_add(DATE'2024-01-01', int(id % {days})) AS snapshot_day").repartition(8)
+    lake.write_days(gathered(rows), "search", "documents")
+    assert len(list(tmp_path.glob("search/documents/*/*.parquet"))) == days
+    assert lake.read(spark, "search", "documents").select(*rows.columns).exceptAll(rows).isEmpty()
+
+
 def test_daily_refresh_replaces_only_its_day(spark):
     folder = data_dir(ODD)
     root = tempfile.mkdtemp(prefix="marquee-test-lake-")

@@ -267,3 +267,10 @@ def test_quoted_attributes_may_hold_brackets(spark):
             '<table summary="a > b"><tr title="<td>"><th title="x > y">A</th><td data-a=\'>\'>B</td></tr></table></div><table><tr><td>out</td></tr></table>')
     pages_df = spark.createDataFrame([("u", page)], "url string, html string")
     assert [r.cells for r in pages.html_table_rows(pages_df).collect()] == [["A", "B"]]
+
+
+def test_cells_are_cut_out_once(spark):
+    made_up = spark.createDataFrame([("https://h.test/date/2024-06-01/", None, 200, "<p></p>")],
+                                    "url string, snapshot_day date, http_status int, html string")
+    plan = pages.chart_rows(made_up)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"<t[dh]\b") == 1

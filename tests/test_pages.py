@@ -274,3 +274,9 @@ def test_cells_are_cut_out_once(spark):
                                     "url string, snapshot_day date, http_status int, html string")
     plan = pages.chart_rows(made_up)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(r"<t[dh]\b") == 1
+
+
+def test_pages_of_one_file_are_dealt_to_all_cores(spark, tmp_path):
+    spark.range(200).selectExpr("concat('https://h.test/', id) AS url").coalesce(1).write.parquet(str(tmp_path / "pages"))
+    shares = pages.dealt(spark.read.parquet(str(tmp_path / "pages"))).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) >= spark.sparkContext.defaultParallelism and max(r["count"] for r in shares) < 50
